@@ -99,7 +99,7 @@ REGULARIZED_MOVIE_RMSE_SQL = _rmse_sql(1, MOVIE_LAMBDA, REG_MOVIE)
 
 LAMBDA_SEARCH_SQL = f"""
 WITH {WORK_SPLIT_CTE}, {LAMBDAS_CTE}, {grid_effects_cte("train")}
-SELECT lam AS lambda, rmse, n_missing, lam = (SELECT lam FROM g_best) AS best
+SELECT lam AS lambda, rmse, n_missing, coalesce(lam = (SELECT lam FROM g_pick), FALSE) AS best
 FROM g_scores"""
 
 REGULARIZED_FOUR_EFFECT_RMSE_SQL = f"""

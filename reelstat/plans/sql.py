@@ -159,4 +159,5 @@ def grid_effects_cte(source: str, prefix: str = "g") -> str:
                      AND bt.lam = l.lam
   LEFT JOIN {p}_bg bg ON r.genres IS NOT DISTINCT FROM bg.genres AND bg.lam = l.lam
   GROUP BY l.lam),
-{p}_best AS (SELECT lam FROM {p}_scores WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1)"""
+{p}_pick AS (SELECT lam FROM {p}_scores WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1),
+{p}_best AS (SELECT coalesce((SELECT lam FROM {p}_pick), 0.0) AS lam)"""

@@ -140,6 +140,7 @@ class Workspace:
         return self.value("lambda_grid", build)
 
     def best_lambda(self) -> float:
+        """The searched penalty; 0 when no penalty has an error (every fit lacks an effect)."""
         def build():
             rows = self.lambda_grid().where("best").collect()
             return float(rows[0]["lambda"]) if rows else 0.0
