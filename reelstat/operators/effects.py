@@ -91,10 +91,11 @@ def _shrunk(sum_cols: list[str], lambdas: list, n_col: str = "n") -> list:
             for j, (s, lam) in enumerate(zip(sum_cols, lambdas))]
 
 
-def _renamed(table: DataFrame, key: str, prefix: str, L: int, key_alias: str | None = None):
+def _renamed(table: DataFrame, key: str, prefix: str, L: int, key_alias: str | None = None,
+             extra=()):
     cols = [F.col(key).alias(key_alias or key)]
     cols += [F.col(f"v{j}").alias(f"{prefix}{j}") for j in range(L)]
-    return table.select(*cols)
+    return table.select(*cols, *extra)
 
 
 def fit_effects(train: DataFrame, lambdas=(0.0,), n_effects: int = 4,
@@ -113,18 +114,21 @@ def fit_effects(train: DataFrame, lambdas=(0.0,), n_effects: int = 4,
         return model
     m = F.lit(mu)
 
+    # mu travels as a column of the movie table (not a literal), so row-level
+    # code is the same for every model of the same shape and compiles once
     movie = (train.groupBy("movie_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - m).alias("_s"))
-             .select("movie_id", "n", *_shrunk(["_s"] * L, lambdas)))
+             .select("movie_id", "n", *_shrunk(["_s"] * L, lambdas), m.alias("_mu")))
     model.tables["movie"] = _persisted(movie)
     if n_effects == 1:
         return model
 
     bi = [F.col(f"bi{j}") for j in range(L)]
-    t1 = train.join(_renamed(model.tables["movie"], "movie_id", "bi", L), "movie_id")
+    mu_col = F.col("_mu")
+    t1 = train.join(_renamed(model.tables["movie"], "movie_id", "bi", L, extra=["_mu"]), "movie_id")
     user = (t1.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n"),
-                 *[F.sum(F.col("rating") - m - bi[j]).alias(f"_s{j}") for j in range(L)])
+                 *[F.sum(F.col("rating") - mu_col - bi[j]).alias(f"_s{j}") for j in range(L)])
             .select("user_id", "n", *_shrunk([f"_s{j}" for j in range(L)], lambdas)))
     model.tables["user"] = _persisted(user)
     if n_effects == 2:
@@ -136,7 +140,7 @@ def fit_effects(train: DataFrame, lambdas=(0.0,), n_effects: int = 4,
     cells = _persisted(
         t2.groupBy("years_since_release", "genres")
         .agg(F.count(F.lit(1)).alias("n"),
-             *[F.sum(F.col("rating") - m - bi[j] - bu[j]).alias(f"_r{j}") for j in range(L)]))
+             *[F.sum(F.col("rating") - mu_col - bi[j] - bu[j]).alias(f"_r{j}") for j in range(L)]))
     time = (cells.groupBy("years_since_release")
             .agg(F.sum("n").alias("n"), *[F.sum(f"_r{j}").alias(f"_r{j}") for j in range(L)])
             .select("years_since_release", "n",
@@ -163,7 +167,8 @@ def attach_effects(model: EffectModel, rows: DataFrame) -> DataFrame:
     L = len(model.lambdas)
     out = rows
     for name, key, pcol in EFFECTS[: model.n_effects]:
-        t = _renamed(model.tables[name], key, f"{pcol}_", L, "_key")
+        t = _renamed(model.tables[name], key, f"{pcol}_", L, "_key",
+                     extra=["_mu"] if name == "movie" else [])
         if name in ("movie", "user"):
             out = out.join(t.withColumnRenamed("_key", key), key, "left")
         else:
@@ -173,7 +178,7 @@ def attach_effects(model: EffectModel, rows: DataFrame) -> DataFrame:
 
 def prediction_cols(model: EffectModel, j: int) -> tuple:
     """(prediction, missing) columns for lambda j after :func:`attach_effects`."""
-    pred = F.lit(model.mu)
+    pred = F.col("_mu") if model.n_effects >= 1 else F.lit(model.mu)
     missing = F.lit(False)
     for _, _, pcol in EFFECTS[: model.n_effects]:
         c = F.col(f"{pcol}_{j}")
@@ -221,7 +226,7 @@ def predictions(model: EffectModel, rows: DataFrame, j: int = 0,
         out = out.withColumn(pcol, F.col(f"{pcol}_{j}"))
         names.append(pcol)
     drop = [f"{p}_{k}" for _, _, p in EFFECTS[: model.n_effects] for k in range(len(model.lambdas))]
-    out = out.drop(*drop)
+    out = out.drop(*drop, "_mu")
     if missing_as_zero:
         pred = F.lit(model.mu)
         fb = F.lit(False)

@@ -107,11 +107,20 @@ def rating_strata(df: DataFrame, col: str = "rating") -> tuple[list, F.Column]:
     return cuts, stratum
 
 
-def stratified_candidates(df: DataFrame, seed, p: float) -> DataFrame:
+def _keep(df: DataFrame, held: list | None) -> DataFrame:
+    """Persist ``df`` when the caller collects intermediates in ``held`` to release later."""
+    if held is None:
+        return df
+    df = df.persist()
+    held.append(df)
+    return df
+
+
+def stratified_candidates(df: DataFrame, seed, p: float, held: list | None = None) -> DataFrame:
     """Add ``_cand``: the first ceil(p*n) rows of each rating stratum in hash order."""
     _, stratum = rating_strata(df)
-    keyed = (df.withColumn("_stratum", stratum)
-             .withColumn("_h", hash_hex(seed, "user_id", "movie_id")))
+    keyed = _keep(df.withColumn("_stratum", stratum)
+                  .withColumn("_h", hash_hex(seed, "user_id", "movie_id")), held)
     sizes = keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()
     need = {r["_stratum"]: math.ceil(p * r["n"]) for r in sizes}
     flagged = flag_first_k(keyed, "_stratum", need, "_h", ["user_id", "movie_id"], "_cand")
@@ -129,14 +138,16 @@ def _seen_flags(cand: DataFrame, rest: DataFrame) -> DataFrame:
 
 def holdout_split(valid: DataFrame, seed=1, p: float = 0.1,
                   held_label: str = "validation", kept_label: str = "work",
-                  unseen: str = "return") -> DataFrame:
+                  unseen: str = "return", held: list | None = None) -> DataFrame:
     """Stratified hold-out with a leakage guard; adds column ``part``.
 
     unseen='return': a candidate whose user or movie has no other row goes
     back to the kept part. unseen='drop': such candidates are removed.
+    When ``held`` is a list, reused intermediates are persisted and appended
+    to it; the caller unpersists them once the result is written.
     """
     cols = valid.columns
-    flagged = stratified_candidates(valid, seed, p)
+    flagged = _keep(stratified_candidates(valid, seed, p, held), held)
     cand = flagged.where("_cand")
     rest = flagged.where(~F.col("_cand"))
     checked = _seen_flags(cand, rest)

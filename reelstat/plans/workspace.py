@@ -52,12 +52,18 @@ class Workspace:
 
     # -- memo helpers -------------------------------------------------------
     def _frame(self, name: str, build) -> DataFrame:
+        """Build once, write as parquet, read back. ``build`` may take a list to which
+        it appends persisted intermediates; they are released after the write."""
         df = self._frames.get(name)
         if df is None:
             if self._root is None:
                 self._root = scratch_path(self.spark, "workspace")
             path = os.path.join(self._root, name)
-            build().write.mode("overwrite").parquet(path)
+            held: list = []
+            out = build(held) if build.__code__.co_argcount == 1 else build()
+            out.write.mode("overwrite").parquet(path)
+            for h in held:
+                h.unpersist()
             df = self.spark.read.parquet(path)
             self._frames[name] = df
         return df
@@ -97,17 +103,17 @@ class Workspace:
     # -- splits -------------------------------------------------------------------
     def holdout(self) -> DataFrame:
         """Valid rows with part 'work' or 'validation'."""
-        return self._frame("holdout", lambda: splits.holdout_split(
+        return self._frame("holdout", lambda held: splits.holdout_split(
             self.valid(), seed=HOLDOUT_SEED, p=HOLDOUT_P,
-            held_label="validation", kept_label="work", unseen="return"))
+            held_label="validation", kept_label="work", unseen="return", held=held))
 
     def work_split(self) -> DataFrame:
         """Work rows with part 'train' or 'test' (unseen test rows dropped)."""
-        def build():
+        def build(held):
             work = self.holdout().where(F.col("part") == "work").drop("part")
             return splits.holdout_split(work, seed=WORK_SEED, p=WORK_P,
                                         held_label="test", kept_label="train",
-                                        unseen="drop")
+                                        unseen="drop", held=held)
         return self._frame("work_split", build)
 
     def modelling_rows(self) -> DataFrame:
