@@ -25,6 +25,12 @@ def is_valid_rating(rating="rating") -> Column:
     return F.coalesce(col_of(rating).isin(STAR_VALUES), F.lit(False))
 
 
+def valid_rating_filter(rating="rating") -> Column:
+    """``rating IN (star values)`` for row filters: null drops the row, and the
+    bare IN predicate is pushed into the parquet scan."""
+    return col_of(rating).isin(STAR_VALUES)
+
+
 def utc_date(epoch_seconds="ts") -> Column:
     """Calendar date (UTC) of epoch seconds, independent of the session zone."""
     days = F.floor(col_of(epoch_seconds) / F.lit(86400)).cast("int")

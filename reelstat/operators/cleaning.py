@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions.columns import is_valid_rating
+from reelstat.functions.columns import is_valid_rating, valid_rating_filter
 
 # ts * 16 + half-stars (1..10) fits a bigint for |ts| < 2**59 seconds.
 _PACK = 16
@@ -35,7 +35,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     key = F.col("_k")
     low = F.pmod(key, F.lit(_PACK))
     return (ratings
-            .where(is_valid_rating("rating"))
+            .where(valid_rating_filter("rating"))
             .groupBy("user_id", "movie_id")
             .agg(F.max(_packed_winner_key()).alias("_k"))
             .select("user_id", "movie_id",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.functions.columns import is_valid_rating
+from reelstat.functions.columns import valid_rating_filter
 from reelstat.operators import explore
 from reelstat.plans.sql import ENRICHED_CTE, VALID_CTE
 from reelstat.plans.workspace import workspace
@@ -179,7 +179,7 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched distinct raters per movie (valid star values, no de-duplication)."""
-    rows = workspace(spark, data_dir).ratings.where(is_valid_rating("rating"))
+    rows = workspace(spark, data_dir).ratings.where(valid_rating_filter("rating"))
     return explore.approx_users_per_movie(rows)
 
 
