@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import effects, factorise
+from reelstat.operators import effects, factorise, splits
 from reelstat.plans import bias
 from reelstat.plans.workspace import workspace
 
@@ -80,6 +80,18 @@ def mf_tuning_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(grid, "rank int, penalty double, cv_rmse double")
 
 
+def kfold_mf_tuning_grid(spark: SparkSession, data_dir: str, k: int = 5,
+                         seed: int = TUNE_SEED) -> DataFrame:
+    """Cross-validated error of each (rank, penalty) on the training rows, over the
+    same hash folds as kfold_assign (fold fixed by user, movie and seed), so the
+    factorisation and the bias-model penalty search are tuned on identical folds."""
+    ws = workspace(spark, data_dir)
+    folds = ws._frame(f"folds_{k}_{seed}", lambda: splits.assign_folds(
+        ws.train().drop("part"), k, seed))
+    grid = factorise.cross_validate_mf(folds, k, seed=seed)
+    return spark.createDataFrame(grid, "rank int, penalty double, cv_rmse double")
+
+
 def mf_rating_split_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned factorisation fitted on train, scored on test."""
     ws = workspace(spark, data_dir)
@@ -101,12 +113,20 @@ def mf_final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("n").alias("n_validation"))
 
 
-def mf_factor_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """User and movie factor tables of the final factorisation (written once)."""
+def mf_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User factor vectors of the final factorisation (the tuned model refitted on the
+    work set): user_id, features. With :func:`mf_movie_factors` and the bias tables,
+    what a scoring service loads to answer requests without Spark ML."""
+    ws = workspace(spark, data_dir)
+    _, model = _tuned(spark, data_dir, "work")
+    return ws._frame("user_factors", lambda: model.user_factors())
+
+
+def mf_movie_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie factor vectors of the final factorisation: movie_id, features."""
     ws = workspace(spark, data_dir)
     _, model = _tuned(spark, data_dir, "work")
-    return (ws._frame("user_factors", model.user_factors),
-            ws._frame("movie_factors", model.movie_factors))
+    return ws._frame("movie_factors", lambda: model.movie_factors())
 
 
 def residual_factor_model(spark: SparkSession, data_dir: str, rank: int = 10,

@@ -6,9 +6,10 @@ from reelstat.streaming.lines import (
     movie_effects,
     movie_stats,
     read_events,
+    read_late,
     read_rejects,
     start_line_stream,
 )
 
 __all__ = ["LineStreamPaths", "daily_counts", "movie_effects", "movie_stats",
-           "read_events", "read_rejects", "start_line_stream"]
+           "read_events", "read_late", "read_rejects", "start_line_stream"]
