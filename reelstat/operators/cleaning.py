@@ -81,8 +81,9 @@ QUALITY_CHECKS = ["rows", "null_rating", "bad_rating", "repeated_rows",
 def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per defect kind with its count (check, n), all kinds present.
 
-    Everything is computed from the distinct-row table (one shuffle of the
-    history), joined once to the catalogue's ids.
+    Everything is computed from the distinct-row table (one scan and one
+    shuffle of the history, reused by both branches), joined once to the
+    catalogue's ids.
     """
     rows = distinct_rows(ratings)
     known = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
@@ -96,8 +97,12 @@ def quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_known").isNull(), F.col("copies")).otherwise(0)).alias("unknown_movie"),
         F.sum(F.when(F.col("ts") < TS_1995, F.col("copies")).otherwise(0)).alias("ts_before_1995"),
     )
-    rerated = (rows.where(valid)
-               .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("versions"))
+    # the validity test sits inside the aggregate (not a filter, which the
+    # optimiser would push below the de-duplication): both branches then share
+    # one scan of the history and one exchange
+    # (copies >= 1 always; naming it keeps the per-row count in both subtrees)
+    rerated = (rows.groupBy("user_id", "movie_id")
+               .agg(F.count(F.when(valid & (F.col("copies") >= 1), True)).alias("versions"))
                .agg(F.count(F.when(F.col("versions") > 1, True)).alias("n")))
 
     def item(name, expr):
