@@ -53,16 +53,24 @@ def flag_first_k(df: DataFrame, group: str, need: dict, hash_col: str,
     """Add boolean ``flag``: the row is among the first need[g] of its group.
 
     Order is (hash_col, *tie_cols) ascending. ``need`` maps each group value
-    to k (groups are few: strata). Exact; see the module notes for the plan.
+    to k (groups are few: strata), or is a function from the group sizes to
+    that map - the sizes then come from the first-level histogram, saving a
+    pass over the rows. Exact; see the module notes for the plan.
     """
     spark = df.sparkSession
-    need = {g: int(k) for g, k in need.items()}
     prefix1 = F.substring(hash_col, 1, _DIGITS)
     prefix2 = F.substring(hash_col, _DIGITS + 1, _DIGITS)
+    counts1 = df.groupBy(group, prefix1.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    if callable(need):
+        # at most 65,536 rows per group: cached once, read for the sizes and the boundaries
+        counts1 = counts1.persist()
+        sizes = {r[group]: r["n"] for r in
+                 counts1.groupBy(group).agg(F.sum("n").alias("n")).collect()}
+        need = need(sizes)
+    need = {g: int(k) for g, k in need.items()}
     live = {g: k for g, k in need.items() if k > 0}
-    lvl1 = _boundaries(
-        df.groupBy(group, prefix1.alias("p")).agg(F.count(F.lit(1)).alias("n")),
-        group, live)
+    lvl1 = _boundaries(counts1, group, live)
+    counts1.unpersist()
     # second level: only rows inside each group's boundary bucket
     in_b1 = F.lit(False)
     need2 = {}
@@ -121,9 +129,9 @@ def stratified_candidates(df: DataFrame, seed, p: float, held: list | None = Non
     _, stratum = rating_strata(df)
     keyed = _keep(df.withColumn("_stratum", stratum)
                   .withColumn("_h", hash_hex(seed, "user_id", "movie_id")), held)
-    sizes = keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")).collect()
-    need = {r["_stratum"]: math.ceil(p * r["n"]) for r in sizes}
-    flagged = flag_first_k(keyed, "_stratum", need, "_h", ["user_id", "movie_id"], "_cand")
+    flagged = flag_first_k(keyed, "_stratum",
+                           lambda sizes: {g: math.ceil(p * n) for g, n in sizes.items()},
+                           "_h", ["user_id", "movie_id"], "_cand")
     return flagged.drop("_stratum", "_h")
 
 
