@@ -253,3 +253,43 @@ def with_best(grid: DataFrame, value: str = "rmse") -> DataFrame:
     data = [tuple(r) + (best is not None and r["lambda"] == best,) for r in rows]
     schema = grid.schema.add("best", "boolean")
     return grid.sparkSession.createDataFrame(data, schema)
+
+
+def cross_validate(rows: DataFrame, k: int, lambdas=None, n_effects: int = 4) -> list:
+    """Mean fold error per penalty over the k folds in column ``fold``.
+
+    For each fold f all penalties are fitted side by side on the other
+    folds; fold-f rows whose user or movie has no effect there are skipped
+    and counted (one flagged join, one count). Returns
+    [(lambda, cv_rmse, n_skipped)] in penalty order; cv_rmse is the mean of
+    the k fold errors, null if any fold's error is null. Only one row per
+    (fold, penalty) reaches the driver.
+    """
+    lambdas = [float(x) for x in (lambdas or LAMBDA_GRID)]
+    rmses = {lam: [] for lam in lambdas}
+    skipped = 0
+    for f in range(k):
+        fit_rows = rows.where(F.col("fold") != f)
+        held = rows.where(F.col("fold") == f)
+        model = fit_effects(fit_rows, lambdas, n_effects)
+        known = held
+        for name, key, _ in EFFECTS[: min(n_effects, 2)]:
+            ids = model.tables[name].select(key, F.lit(True).alias(f"_{name}_known"))
+            known = known.join(ids, key, "left")
+        flags = [F.col(f"_{name}_known") for name, _, _ in EFFECTS[: min(n_effects, 2)]]
+        seen_flag = F.lit(True)
+        for c in flags:
+            seen_flag = seen_flag & c.isNotNull()
+        known = known.withColumn("_seen", seen_flag).drop(*[f"_{n}_known" for n, _, _ in EFFECTS[:2]])
+        known = known.persist(StorageLevel.MEMORY_AND_DISK)
+        skipped += known.where(~F.col("_seen")).count()
+        for r in score(model, known.where("_seen").drop("_seen")).collect():
+            rmses[r["lambda"]].append(r["rmse"])
+        known.unpersist()
+        model.unpersist()
+    out = []
+    for lam in lambdas:
+        rm = rmses[lam]
+        cv = None if any(x is None for x in rm) else sum(rm) / len(rm)
+        out.append((lam, cv, int(skipped)))
+    return out

@@ -188,27 +188,7 @@ def kfold_lambda_search(spark: SparkSession, data_dir: str, k: int = 5,
     lambdas = lambdas or effects.LAMBDA_GRID
     folds = ws._frame(f"folds_{k}_{seed}", lambda: splits.assign_folds(
         ws.train().drop("part"), k, seed))
-    per_fold = []
-    for f in range(k):
-        fit_rows = folds.where(F.col("fold") != f)
-        held = folds.where(F.col("fold") == f)
-        model = effects.fit_effects(fit_rows, lambdas, 4)
-        seen = (held.join(model.tables["movie"].select("movie_id"), "movie_id", "left_semi")
-                .join(model.tables["user"].select("user_id"), "user_id", "left_semi"))
-        n_skipped = held.count() - seen.count()
-        for r in effects.score(model, seen).collect():
-            per_fold.append((r["lambda"], f, r["rmse"], n_skipped))
-        model.unpersist()
-    grid = {}
-    for lam, f, rmse, skipped in per_fold:
-        g = grid.setdefault(lam, {"rmses": [], "skipped": 0})
-        g["rmses"].append(rmse)
-        g["skipped"] += skipped
-    rows = []
-    for lam in sorted(grid):
-        rm = grid[lam]["rmses"]
-        cv = None if any(x is None for x in rm) else sum(rm) / len(rm)
-        rows.append((float(lam), cv, int(grid[lam]["skipped"])))
+    rows = effects.cross_validate(folds, k, lambdas, 4)
     out = spark.createDataFrame(rows, "lambda double, cv_rmse double, n_skipped bigint")
     return effects.with_best(out, "cv_rmse")
 

@@ -217,3 +217,31 @@ def test_pca_matches_numpy_and_correlation(spark):
                       .notna().all(axis=1))]
     assert math.isclose(corr[(a, b)], both[a].corr(both[b]), abs_tol=1e-9)
     assert corr[(a, a)] == pytest.approx(1.0) and corr[(a, b)] == corr[(b, a)]
+
+
+def test_cross_validated_penalties_equal_fold_by_fold_fits(spark):
+    base = _planted(spark, 30, 20, 9)
+    # odd rows: two users with a single rating each, so some held-out rows are skipped
+    odd = spark.createDataFrame([(900, 5_000_000_000, 4.0, 1), (901, 5_000_000_001, 2.5, 1)], R)
+    df = (base.unionByName(odd)
+          .withColumn("years_since_release", (F.col("movie_id") % 3).cast("int"))
+          .withColumn("genres", F.when(F.col("user_id") % 5 == 0, None).otherwise(F.lit("Drama"))))
+    folds = splits.assign_folds(df, 3, 4)
+    lambdas = [0.0, 1.5, 4.0]
+    got = effects.cross_validate(folds, 3, lambdas, 4)
+    pdf = folds.toPandas()
+    want_skipped = 0
+    for f in range(3):
+        fit, held = pdf[pdf.fold != f], pdf[pdf.fold == f]
+        want_skipped += int((~(held.user_id.isin(fit.user_id) & held.movie_id.isin(fit.movie_id))).sum())
+    assert want_skipped > 0
+    for lam, cv, skipped in got:
+        per_fold = []
+        for f in range(3):
+            fit_rows = folds.where(F.col("fold") != f)
+            held = folds.where(F.col("fold") == f)
+            seen = (held.join(fit_rows.select("user_id").distinct(), "user_id", "left_semi")
+                    .join(fit_rows.select("movie_id").distinct(), "movie_id", "left_semi"))
+            per_fold.append(effects.score(effects.fit_effects(fit_rows, [lam], 4), seen).first().rmse)
+        assert math.isclose(cv, sum(per_fold) / 3, rel_tol=1e-9)
+        assert skipped == want_skipped
