@@ -24,7 +24,8 @@ def analyses() -> dict:
         for name in dir(mod):
             fn = getattr(mod, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == mod.__name__
-                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir")):
+                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir")
+                    and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2):
                 out[name] = fn
     return out
 

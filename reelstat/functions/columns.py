@@ -32,9 +32,12 @@ def valid_rating_filter(rating="rating") -> Column:
 
 
 def utc_date(epoch_seconds="ts") -> Column:
-    """Calendar date (UTC) of epoch seconds, independent of the session zone."""
-    days = F.floor(col_of(epoch_seconds) / F.lit(86400)).cast("int")
-    return F.date_from_unix_date(days)
+    """Calendar date (UTC) of epoch seconds, independent of the session zone.
+
+    Null outside the years 1 to 9999, e.g. for a time sent in microseconds.
+    """
+    days = F.floor(col_of(epoch_seconds) / F.lit(86400))
+    return F.date_from_unix_date(F.when(days.between(-719_162, 2_932_896), days).cast("int"))
 
 
 def utc_year(epoch_seconds="ts") -> Column:

@@ -28,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # (effect name, key column, prediction column) in fitting order.
@@ -71,9 +71,7 @@ class EffectModel:
                                   F.col(key).cast("string").alias("key"),
                                   F.col(f"v{j}").alias("value"),
                                   F.col("n").cast("long").alias("n")))
-        first = next(iter(self.tables.values()), None)
-        spark = first.sparkSession if first is not None else None
-        mean = spark.createDataFrame(
+        mean = SparkSession.active().createDataFrame(
             [("mean", None, float(self.mu), int(self.n_train))],
             "effect string, key string, value double, n bigint")
         out = mean
@@ -176,30 +174,35 @@ def attach_effects(model: EffectModel, rows: DataFrame) -> DataFrame:
     return out
 
 
-def prediction_cols(model: EffectModel, j: int) -> tuple:
-    """(prediction, missing) columns for lambda j after :func:`attach_effects`."""
+def prediction_cols(model: EffectModel, j: int, optional: tuple = ()) -> tuple:
+    """(prediction, missing) columns for lambda j after :func:`attach_effects`.
+
+    The effects named in ``optional`` count 0 where they are missing.
+    """
     pred = F.col("_mu") if model.n_effects >= 1 else F.lit(model.mu)
     missing = F.lit(False)
-    for _, _, pcol in EFFECTS[: model.n_effects]:
+    for name, _, pcol in EFFECTS[: model.n_effects]:
         c = F.col(f"{pcol}_{j}")
+        c = F.coalesce(c, F.lit(0.0)) if name in optional else c
         pred = pred + c
         missing = missing | c.isNull()
     return pred, missing
 
 
-def score(model: EffectModel, rows: DataFrame) -> DataFrame:
+def score(model: EffectModel, rows: DataFrame, optional: tuple = ()) -> DataFrame:
     """One row per lambda: lambda, rmse, n_test, n_missing.
 
-    rmse = sqrt(mean squared error); null when any row lacks an effect.
+    rmse = sqrt(mean squared error); null when any row lacks an effect that is
+    not in ``optional`` (those count 0 where missing).
     One aggregate over the scored rows for all lambdas.
     """
     joined = attach_effects(model, rows)
     L = len(model.lambdas)
-    _, missing = prediction_cols(model, 0)
+    _, missing = prediction_cols(model, 0, optional)
     aggs = [F.count(F.lit(1)).alias("n_test"),
             F.count(F.when(missing, True)).alias("n_missing")]
     for j in range(L):
-        pred, _ = prediction_cols(model, j)
+        pred, _ = prediction_cols(model, j, optional)
         aggs.append(F.avg((F.col("rating") - pred) ** 2).alias(f"mse{j}"))
     totals = joined.agg(*aggs)
     items = [F.struct(F.lit(float(lam)).alias("lambda"),
@@ -260,7 +263,8 @@ def cross_validate(rows: DataFrame, k: int, lambdas=None, n_effects: int = 4) ->
 
     For each fold f all penalties are fitted side by side on the other
     folds; fold-f rows whose user or movie has no effect there are skipped
-    and counted (one flagged join, one count). Returns
+    and counted (one flagged join, one count), and a missing time or genre
+    effect counts 0. Returns
     [(lambda, cv_rmse, n_skipped)] in penalty order; cv_rmse is the mean of
     the k fold errors, null if any fold's error is null. Only one row per
     (fold, penalty) reaches the driver.
@@ -283,7 +287,7 @@ def cross_validate(rows: DataFrame, k: int, lambdas=None, n_effects: int = 4) ->
         known = known.withColumn("_seen", seen_flag).drop(*[f"_{n}_known" for n, _, _ in EFFECTS[:2]])
         known = known.persist(StorageLevel.MEMORY_AND_DISK)
         skipped += known.where(~F.col("_seen")).count()
-        for r in score(model, known.where("_seen").drop("_seen")).collect():
+        for r in score(model, known.where("_seen").drop("_seen"), optional=("time", "genre")).collect():
             rmses[r["lambda"]].append(r["rmse"])
         known.unpersist()
         model.unpersist()

@@ -18,6 +18,7 @@ MF_RESIDUAL = "Movie + User Effects + Factorised Residuals"
 
 # Seeds of the two tuning runs (working-set tuning and final re-tuning).
 TUNE_SEED, FINAL_TUNE_SEED = 1985, 1986
+TUNE_FOLDS = 3
 # Settings of the held-out-user evaluation (no tuning there).
 USER_SPLIT_RANK, USER_SPLIT_PENALTY = 10, 0.3
 FINAL_ITER = 15
@@ -67,9 +68,11 @@ def _tuned(spark, data_dir, which: str):
             rows, seed = ws.train(), TUNE_SEED
         else:
             rows, seed = ws.holdout_rows().where(F.col("part") == "work"), FINAL_TUNE_SEED
-        grid, base = factorise.tune_mf(rows, seed)
+        # The baseline is refitted per fold, so no held-out rating shapes its own prediction.
+        folds = ws._frame(f"tuning_folds_{which}", lambda: splits.assign_folds(rows.drop("part"), TUNE_FOLDS, seed))
+        grid = factorise.cross_validate_mf(folds, TUNE_FOLDS, seed=seed)
         rank, pen = factorise.best_setting(grid)
-        model = factorise.fit_mf(rows, rank, pen, FINAL_ITER, seed, base=base)
+        model = factorise.fit_mf(rows, rank, pen, FINAL_ITER, seed)
         return grid, model
     return ws.value(("mf", which), build)
 

@@ -27,12 +27,27 @@ HOLDOUT_SEED, HOLDOUT_P = 1, 0.1
 WORK_SEED, WORK_P = 755, 0.1
 
 
+def _files(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and time of every file in ``folder`` and the table folders in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(path):
+        inner = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in inner]
+    return tuple(sorted(found))
+
+
 def workspace(spark: SparkSession, data_dir: str) -> "Workspace":
-    key = (spark.sparkContext.applicationId, str(data_dir))
-    ws = _WORKSPACES.get(key)
-    if ws is None:
-        ws = _WORKSPACES[key] = Workspace(spark, data_dir)
-    return ws
+    """The workspace of a data folder in its present state; changed files start a new one."""
+    key, files = (spark.sparkContext.applicationId, str(data_dir)), _files(spark, str(data_dir))
+    held = _WORKSPACES.get(key)
+    if held is None or held.files != files:
+        if held is not None:
+            held.release()
+        held = _WORKSPACES[key] = Workspace(spark, data_dir)
+        held.files = files
+    return held
 
 
 def reset_workspaces() -> None:

@@ -1,10 +1,11 @@
-"""The five tables of a rating service, stored as parquet.
+"""The six tables of a rating service, stored as parquet.
 
 ``ratings``        rating history (largest, grows with traffic)
 ``movies``         catalogue (one row per movie_id)
 ``rating_lines``   raw text lines of newly received ratings
 ``movie_lines``    raw text lines of catalogue corrections
 ``score_requests`` requests for a predicted rating
+``panel_ratings``  ratings of a standing panel, columns as ``ratings``
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ SCHEMAS = {
     "rating_lines": RATING_LINES_SCHEMA,
     "movie_lines": MOVIE_LINES_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
+    "panel_ratings": RATINGS_SCHEMA,
 }
 
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["ratings", "movies", "rating_lines", "movie_lines", "score_requests"]
+TABLES = ["ratings", "movies", "rating_lines", "movie_lines", "score_requests", "panel_ratings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -242,6 +242,6 @@ def test_cross_validated_penalties_equal_fold_by_fold_fits(spark):
             held = folds.where(F.col("fold") == f)
             seen = (held.join(fit_rows.select("user_id").distinct(), "user_id", "left_semi")
                     .join(fit_rows.select("movie_id").distinct(), "movie_id", "left_semi"))
-            per_fold.append(effects.score(effects.fit_effects(fit_rows, [lam], 4), seen).first().rmse)
+            per_fold.append(effects.score(effects.fit_effects(fit_rows, [lam], 4), seen, ("time", "genre")).first().rmse)
         assert math.isclose(cv, sum(per_fold) / 3, rel_tol=1e-9)
         assert skipped == want_skipped
