@@ -51,10 +51,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of secrets of each base kind, a digest of those spans, and all spans."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
     kinds = [r.kind for r in secrets.BASE_RULES]
-    base = F.filter("findings", lambda f: f["kind"].isin(kinds))
+
+    def of(*wanted: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*wanted))
     return found.select(
-        "doc_id", *[F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds],
-        F.sha2(secrets.joined(base), 256).alias("base_sha256"), secrets.joined(F.col("findings")).alias("spans"))
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(secrets.joined(of(*kinds)), 256).alias("base_sha256"), secrets.joined(F.col("findings")).alias("spans"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
