@@ -80,6 +80,25 @@ def _floors(rows: DataFrame, pivots, radius: np.ndarray, k: int) -> np.ndarray:
     return floors
 
 
+def _query_blocks(counts: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first block and the number of blocks of every group of queries.
+
+    Large groups are split. Small ones share a block with groups in the same
+    direction, so that a row is sent there once for all of them.
+    """
+    first, blocks, block, held = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64), 0, 0
+    direction = np.linalg.svd(pivots - pivots.mean(0), full_matrices=False)[2][0]
+    for g in np.argsort(pivots @ direction, kind="stable"):
+        if counts[g]:
+            if held and held + counts[g] > BLOCK_QUERIES:
+                block, held = block + 1, 0
+            first[g], blocks[g] = block, -(-counts[g] // BLOCK_QUERIES)
+            held += counts[g]
+            if blocks[g] > 1:
+                block, held = block + blocks[g], 0
+    return first, blocks
+
+
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int, steps: int = 256) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` best rows for every query row.
 
@@ -99,9 +118,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, steps: int = 256)
     rows = stored(_grouped(rows, pivots).withColumn("is_query", F.coalesce(is_query, F.lit(False))), "grouped_vectors")
     summary = {r.cell: r for r in rows.where("is_query").groupBy("cell").agg(
         F.count("*").alias("n"), F.max("distance").alias("radius")).collect()}
-    radius, blocks = np.full(len(sample), -1.0), np.zeros(len(sample), dtype=np.int64)
+    radius, counts = np.full(len(sample), -1.0), np.zeros(len(sample), dtype=np.int64)
     for g, r in summary.items():
-        radius[g], blocks[g] = r.radius * (1 + 1e-9) + 1e-6, -(-r.n // BLOCK_QUERIES)
+        radius[g], counts[g] = r.radius * (1 + 1e-9) + 1e-6, r.n
+    first, blocks = _query_blocks(counts, sample)
+    n_blocks = int((first + blocks).max()) + 1
     floors = _floors(rows.select("vec_id", "v"), pivots, radius, k)
     n_rows = rows.count()
     row_blocks = max(1, -(-n_rows // BLOCK_ROWS))
@@ -114,8 +135,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, steps: int = 256)
             high = x @ pivots.value.T + np.sqrt((x**2).sum(1))[:, None] * radius
             able = (radius >= 0) & (high >= floors - 1e-6 * np.abs(floors) - 1e-6)
             row, group = np.nonzero(able)
-            row, group = np.repeat(row, blocks[group]), np.concatenate(
-                [np.arange(blocks[g]) * len(radius) + g for g in group] or [np.empty(0, np.int64)])
+            step = np.arange(blocks[group].sum()) - np.repeat(np.cumsum(blocks[group]) - blocks[group], blocks[group])
+            target = np.repeat(first[group], blocks[group]) + step
+            row, group = np.divmod(np.unique(np.repeat(row, blocks[group]) * n_blocks + target), n_blocks)
             for k0 in range(0, len(row), 1 << 16):
                 part = pa.array(row[k0:k0 + (1 << 16)])
                 yield pa.record_batch([b.column(0).take(part), b.column(1).take(part),
@@ -123,9 +145,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, steps: int = 256)
 
     sent = (rows.select("vec_id", "v").mapInArrow(reach, "vec_id long, v array<bigint>, target long")
             .withColumn("part", F.pmod(F.xxhash64("vec_id", "v"), F.lit(row_blocks))))
-    counts = F.element_at(F.array(*[F.lit(int(n)) for n in blocks]), F.col("cell") + 1)
+    of_cell = [F.element_at(F.array(*[F.lit(int(n)) for n in x]), F.col("cell") + 1) for x in (first, blocks)]
     asked = (rows.where("is_query").select(
-        F.col("vec_id"), "v", (F.pmod(F.xxhash64("vec_id"), counts) * len(radius) + F.col("cell")).alias("target"),
+        F.col("vec_id"), "v", (of_cell[0] + F.pmod(F.xxhash64("vec_id"), of_cell[1])).alias("target"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))).alias("part")))
 
     def solve(queries: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
