@@ -75,7 +75,7 @@ def adaptive_scan(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     return near
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, lists: int = 64, probes: int = 16,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, lists: int = 32, probes: int = 24,
                        sample: int = 20_000) -> DataFrame:
     """query_id, rank, vec_id, score: about the ``k`` largest inner products per query row.
 
