@@ -3,6 +3,9 @@
     python -m reelstat list
     python -m reelstat run <name> --data DIR [--out DIR] [--show N]
     python -m reelstat report --data DIR --out DIR
+    python -m reelstat import --exports DIR --out DIR
+
+``import`` turns the text exports ratings.dat and movies.dat into tables.
 
 ``run`` writes the result as parquet when ``--out`` is given, else prints it.
 """
@@ -12,10 +15,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelstat.plans import bias, explore, factorisation, history, ingest, report, splitting, structure
+from reelstat.plans import (backtest, bias, explore, factorisation, history, ingest, refresh, report, splitting,
+                            structure)
 from reelstat.session import get_session
+from reelstat.sources import import_exports
 
-MODULES = [history, explore, splitting, bias, structure, factorisation, ingest, report]
+MODULES = [history, explore, splitting, bias, structure, factorisation, ingest, report, backtest, refresh]
 
 
 def analyses() -> dict:
@@ -42,6 +47,9 @@ def main(argv=None) -> int:
     rep = sub.add_parser("report")
     rep.add_argument("--data", required=True)
     rep.add_argument("--out", required=True)
+    imp = sub.add_parser("import")
+    imp.add_argument("--exports", required=True)
+    imp.add_argument("--out", required=True)
     args = p.parse_args(argv)
     if args.cmd == "list":
         for name, fn in sorted(analyses().items()):
@@ -51,9 +59,12 @@ def main(argv=None) -> int:
     if args.cmd == "report":
         report.write_analysis(spark, args.data, args.out).show(truncate=False)
         return 0
+    if args.cmd == "import":
+        import_exports(spark, args.exports, args.out).show(truncate=False)
+        return 0
     df = analyses()[args.name](spark, args.data)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

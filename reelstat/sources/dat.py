@@ -7,10 +7,12 @@ any later ``::``, so the file is split at the first two separators only.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.sources.tables import RATINGS_SCHEMA
+from reelstat.sources.tables import RATINGS_SCHEMA, load_table, table_path
 
 
 def read_ratings_dat(spark: SparkSession, path: str) -> DataFrame:
@@ -35,5 +37,18 @@ def read_movies_dat(spark: SparkSession, path: str) -> DataFrame:
             .select(
                 F.expr("try_cast(trim(split(value, '::', 3)[0]) as bigint)").alias("movie_id"),
                 parts.getItem(1).alias("title"),
-                parts.getItem(2).alias("genres"))
+                F.nullif(parts.getItem(2), F.lit("")).alias("genres"))
             .where(F.col("movie_id").isNotNull()))
+
+
+def import_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write ``ratings.dat`` and ``movies.dat`` in ``folder`` as tables; return them joined.
+
+    ``out_dir`` can then serve as the data folder of every analysis of these
+    two tables. The result has one row per rating line, with title and genres
+    null where the catalogue lacks the movie.
+    """
+    read_ratings_dat(spark, os.path.join(folder, "ratings.dat")).write.parquet(table_path(out_dir, "ratings"))
+    read_movies_dat(spark, os.path.join(folder, "movies.dat")).write.parquet(table_path(out_dir, "movies"))
+    return (load_table(spark, out_dir, "ratings").join(load_table(spark, out_dir, "movies"), "movie_id", "left")
+            .select("user_id", "movie_id", "rating", "ts", "title", "genres"))
