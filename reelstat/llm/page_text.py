@@ -9,6 +9,7 @@ trained on the small labelled pages in ``EXAMPLE_PAGES``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -20,6 +21,10 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style noscript template svg math canvas iframe object audio video select "
              "textarea button".split())
+# Elements that end when one of these starts inside them, up to the element that holds them all.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "optgroup": {"optgroup"},
+            "td": {"td", "th", "tr", "tbody", "thead", "tfoot"}, "th": {"td", "th", "tr", "tbody", "thead", "tfoot"},
+            "tr": {"tr", "tbody", "thead", "tfoot"}, "tbody": {"tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "tfoot": {"tbody"}}
 MAIN = set("article main content post entry story".split())
 ASIDE = set("nav menu navbar navigation header masthead footer aside sidebar form dialog ad ads advert adverts "
             "advertisement banner promo sponsor sponsored cookie cookies consent notice alert comment comments "
@@ -69,6 +74,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool, bool]] = []  # tag, in main part, in aside, unseen
+        self.count = Counter()  # open elements by tag
         self.blocks: list[tuple[str, int, float, bool, bool, bool, bool]] = []
         self.links = 0
         self.heading = self.keep = False
@@ -77,6 +83,11 @@ class _Blocks(HTMLParser):
     def _new(self):
         self.text, self.linked = [], []
 
+    def close_last(self):
+        tag = self.open.pop()[0]
+        self.count[tag] -= 1
+        return tag
+
     def end_block(self):
         words = "".join(self.text).split()
         if words:
@@ -96,15 +107,16 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if self.open and self.open[-1][0] == "p":  # a block element ends an open paragraph
-            self.open.pop()
-        if tag == "li" and self.open and self.open[-1][0] == "li":
-            self.open.pop()
+            self.close_last()
+        while self.open and tag in ENDED_BY.get(self.open[-1][0], ()):
+            self.close_last()
         _, main, aside, unseen = self.open[-1] if self.open else ("", False, False, False)
         named = {tag, *re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())}
         if tag == "body":
             named = {tag}
         apart = bool(named & ASIDE) and not (tag == "header" and main)
         self.open.append((tag, main or bool(named & MAIN) and not apart, aside or apart, unseen or tag in UNSEEN))
+        self.count[tag] += 1
         self.heading, self.keep, self.links = tag in HEADINGS, any(k == "keep" for k, _ in attrs), 0
 
     def handle_endtag(self, tag):
@@ -113,10 +125,9 @@ class _Blocks(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 50), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.count[tag]:  # a stray end tag closes nothing
+            while self.close_last() != tag:
+                pass
         self.heading = self.keep = False
 
     def parse_marked_section(self, i, report=1):

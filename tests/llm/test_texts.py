@@ -119,6 +119,15 @@ def test_page_text():
         assert np.mean([page_text.decide(tree, row) for row in features] == keep) > 0.9
 
 
+def test_page_text_after_unclosed_elements():
+    tree = page_text.train_on_examples()
+    article = "<article><h1>Snow</h1><p>Snow fell on the pass last night and the road stays closed until noon.</p></article>"
+    text = "Snow\nSnow fell on the pass last night and the road stays closed until noon."
+    for before in ("<select>" + "<option>Norway" * 300 + "</select>", "<nav><table>" + "<tr><td><a href=/>Home</a><td>Up" * 100 + "</table></nav>",
+                   "<aside><dl>" + "<dt>Tide<dd>Rise of the sea" * 100 + "</dl></aside>", "<nav>" + "<div>Menu" * 100 + "</nav></nav></table>"):
+        assert page_text.main_text(before + article, tree) == text
+
+
 def test_quality_on_held_out_rows(spark):
     pick = random.Random(6)
     good = [" ".join(pick.choice(["the", "tree", "stands", "by", "a", "river", "and", "grows"]) for _ in range(40)) for _ in range(300)]
