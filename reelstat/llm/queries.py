@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import (ann, bpe, exact_knn, line_dedup, mixing, page_text, quality, secrets, simhash,
-                          token_counts)
+from reelstat.llm import (ann, bpe, centroids, exact_knn, line_dedup, manifest, mixing, packing, page_text, quality,
+                          secrets, simhash, token_counts)
 from reelstat.llm.tables import read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -83,3 +84,31 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, text without lines that occur earlier in the corpus, and how many those were."""
     return line_dedup.drop_repeated_lines(
         read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "text", "dropped_lines")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digests of every document up to the root of the corpus, and whether its copy still gives that root.
+
+    Copies of a fifth of the documents have their letters A-Z lower-cased, so
+    verification has changes to find.
+    """
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    digests = {name: manifest.leaf_digest("doc_id", "source", "lang", "n_chars", text) for name, text in (("digest", "text"), ("copy", changed))}
+    is_copy = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", digests["digest"].alias("digest"), F.when(is_copy, digests["copy"]).alias("copy"))
+    proven = manifest.prove(leaves, ["doc_id"]).withColumn("folded_root", manifest.fold(F.coalesce("copy", "digest")))
+    return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.siblings_digest().alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset: documents in sequences of 2048 tokens."""
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), capacity=2048, end_id=1)
+    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), capacity=2048)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight exact k-means clusters of the vectors, with the digest of each centroid."""
+    found = centroids.centroid_clusters(read_table(spark, data_dir, "embeddings"), clusters=8, rounds=10)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)).drop("centroid")
