@@ -4,11 +4,11 @@ A row is valid when its rating is one of the ten star values. Of the valid
 rows sharing (user_id, movie_id) the one with the latest ts, then the higher
 rating, is the current one.
 
-Plan shape: the winner per pair is ``max(ts * 16 + stars * 2)`` - one packed
-bigint - so the de-duplication is a plain hash aggregate with map-side partial
-aggregation (no sort, no window). A pair repeated millions of times collapses
-map-side before the shuffle, and a hot movie or user does not matter because
-the grouping key is the pair.
+Plan shape: the winner per pair is the latest ts and the highest rating given
+then, packed into two numbers whose maxima are plain hash aggregates with
+map-side partial aggregation (no sort, no window). A pair repeated millions of
+times collapses map-side before the shuffle, and a hot movie or user does not
+matter because the grouping key is the pair.
 """
 
 from __future__ import annotations
@@ -18,12 +18,8 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import is_valid_rating, valid_rating_filter
 
-# ts * 16 + half-stars (1..10) fits a bigint for |ts| < 2**59 seconds.
-_PACK = 16
-
-
-def _packed_winner_key() -> F.Column:
-    return F.col("ts") * F.lit(_PACK) + (F.col("rating") * 2).cast("long")
+# ts * 16 + half-stars (1..10) fits a bigint for times up to this; others are packed as decimals.
+_PACK, _NEAR = 16, 1 << 58
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -32,15 +28,23 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     Columns: user_id, movie_id, rating, ts. Idempotent: running it on its own
     output returns the same rows.
     """
-    key = F.col("_k")
-    low = F.pmod(key, F.lit(_PACK))
+    near = F.col("ts").between(-_NEAR, _NEAR)
+    halves = (F.col("rating") * 2).cast("long")
+
+    def unpacked(key: str) -> F.Column:
+        halves = F.pmod(key, F.lit(_PACK))
+        return F.struct((halves / F.lit(2.0)).cast("double").alias("rating"),
+                        F.expr(f"cast(({key} - pmod({key}, {_PACK})) div {_PACK} as bigint)").alias("ts"))
+
     return (ratings
             .where(valid_rating_filter("rating"))
             .groupBy("user_id", "movie_id")
-            .agg(F.max(_packed_winner_key()).alias("_k"))
+            .agg(F.max(F.when(near, F.col("ts") * _PACK + halves)).alias("_near"),
+                 F.max(F.when(~near, F.col("ts").cast("decimal(19,0)") * _PACK + halves)).alias("_far"))
             .select("user_id", "movie_id",
-                    (low / F.lit(2.0)).alias("rating"),
-                    F.expr(f"(_k - pmod(_k, {_PACK})) div {_PACK}").alias("ts")))
+                    F.when(F.isnull("_near") | F.coalesce(F.col("_far") > 0, F.lit(False)), unpacked("_far"))
+                    .otherwise(unpacked("_near")).alias("_kept"))
+            .select("user_id", "movie_id", "_kept.rating", "_kept.ts"))
 
 
 def distinct_rows(ratings: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from reelstat.plans.workspace import workspace
 def backtest_by_year(spark: SparkSession, data_dir: str, lam: float = 4.0) -> DataFrame:
     """Error per year of the four-effect model fitted on all earlier years, beside the plain mean's.
 
-    Effects that the earlier years lack count 0. The loop has one step per
-    calendar year; each step brings one row of sums to the driver.
+    Effects that the earlier years lack count 0. Times outside the years 1 to
+    9999 have no year and take no part. The loop has one step per calendar
+    year; each step brings one row of sums to the driver.
     """
-    rows = workspace(spark, data_dir).enriched()
+    rows = workspace(spark, data_dir).enriched().where("year is not null")
     sizes = dict(rows.groupBy("year").count().collect())
     new = {key: dict(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("year").alias("year"))
                      .groupBy("year").count().collect()) for key in ("user_id", "movie_id")}
