@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reelstat.session import scratch_path
+
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
@@ -74,3 +76,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def write_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of ``out_dir`` and read it back; an existing table is an error.
+
+    Without ``out_dir`` the table gets a new folder in the session's checkpoint folder.
+    """
+    path = table_path(out_dir or scratch_path(df.sparkSession, name), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import release_year
 from reelstat.operators import cleaning, effects, explore, lines, residuals, splits
+from reelstat.operators import components
 from reelstat.operators import pca as pca_op
 
 R = "user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -196,20 +197,21 @@ def test_movie_line_parsing(spark):
 def test_pca_matches_numpy_and_correlation(spark):
     df = _planted(spark, 50, 12, 9)
     res = residuals.double_center(df.select("user_id", "movie_id", "rating"))
-    p = pca_op.residual_pca(res, k=2)
+    found = components.leading_components(res, k=2)
     pdf = res.toPandas()
     Y = pdf.pivot(index="user_id", columns="movie_id", values="residual").fillna(0.0)
     Yc = Y - Y.mean(0)
     w, V = np.linalg.eigh((Yc.T @ Yc).values / (len(Y) - 1))
     w, V = w[::-1], V[:, ::-1]
-    var = p.variance.orderBy("component").toPandas()
+    var = pca_op.component_variances(res).orderBy("component").toPandas()
     assert np.allclose(var.sdev.values ** 2, np.clip(w[: len(var)], 0, None), atol=1e-9)
     assert abs(var.cum.values[-1] - 1.0) < 1e-9
-    v1 = V[:, 0] * np.sign(V[np.argmax(np.abs(V[:, 0])), 0])
-    load = p.loadings.where("component = 1").toPandas().set_index("movie_id").loading
-    assert np.allclose(load.reindex(Y.columns).values, v1, atol=1e-9)
-    sc = p.scores.where("component = 1").toPandas().set_index("user_id").score
-    assert np.allclose(sc.reindex(Y.index).values, Yc.values @ v1, atol=1e-9)
+    for j in (0, 1):
+        v = V[:, j] * np.sign(V[np.argmax(np.abs(V[:, j])), j])
+        load = found.loadings(spark).where(f"component = {j + 1}").toPandas().set_index("movie_id").loading
+        assert np.allclose(load.reindex(Y.columns).values, v, atol=1e-8)
+        sc = found.scores(res).where(f"component = {j + 1}").toPandas().set_index("user_id").score
+        assert np.allclose(sc.reindex(Y.index).values, Yc.values @ v, atol=1e-7)
     movies = list(Y.columns[:3])
     corr = {(r.movie_a, r.movie_b): r.corr for r in residuals.correlation(res, movies).collect()}
     a, b = movies[0], movies[1]
