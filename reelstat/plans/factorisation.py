@@ -116,6 +116,11 @@ def mf_final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("n").alias("n_validation"))
 
 
+def final_factorisation(spark: SparkSession, data_dir: str) -> factorise.MfModel:
+    """The tuned factorisation refitted on the work set, built once per session."""
+    return _tuned(spark, data_dir, "work")[1]
+
+
 def mf_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User factor vectors of the final factorisation (the tuned model refitted on the
     work set): user_id, features. With :func:`mf_movie_factors` and the bias tables,
