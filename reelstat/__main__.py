@@ -15,12 +15,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelstat.plans import (backtest, bias, explore, factorisation, history, ingest, recommend, refresh, report,
-                            splitting, structure)
+from reelstat.plans import (backtest, bias, explore, factorisation, history, ingest, matrix, newcomers, recommend,
+                            refresh, report, splitting, structure)
 from reelstat.session import get_session
 from reelstat.sources import import_exports
 
-MODULES = [history, explore, splitting, bias, structure, factorisation, ingest, report, backtest, refresh, recommend]
+MODULES = [history, explore, splitting, bias, structure, factorisation, ingest, report, backtest, refresh, recommend, newcomers, matrix]
 
 
 def analyses() -> dict:

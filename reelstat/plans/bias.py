@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import utc_year
-from reelstat.operators import effects, enrich, splits
+from reelstat.operators import effects, enrich, joint, splits
 from reelstat.plans.sql import (LAMBDAS_CTE, WORK_SPLIT_CTE, effects_cte,
                                 grid_effects_cte, scored_sql)
 from reelstat.plans.workspace import workspace
+from reelstat.sources.tables import write_table
 
 # Method labels of the results table.
 AVERAGE = "The Average"
@@ -42,6 +43,20 @@ UNION ALL SELECT 'time', CAST(years_since_release AS VARCHAR), b_t, n FROM e_bt
 UNION ALL SELECT 'genre', genres, b_g, n FROM e_bg"""
 
 
+def joint_effects(spark: SparkSession, data_dir: str, lam: float = MOVIE_LAMBDA, out_dir: str | None = None) -> DataFrame:
+    """The effects fitted together, at the minimum of the penalised error, as a table like :func:`fit_effects`.
+
+    Table ``joint_effects_error`` gets their test error beside that of the
+    effects fitted in turn; times and genres without an effect count 0 there.
+    """
+    ws = workspace(spark, data_dir)
+    model = joint.fit_joint_effects(ws.train(), lam)
+    scores = [effects.score(m, ws.test(), ("time", "genre")).select(F.lit(name).alias("effects"), "lambda", "rmse", "n_test")
+              for name, m in (("together", model), ("in turn", ws.bias_model(4, [lam])))]
+    write_table(scores[0].union(scores[1]), "joint_effects_error", out_dir)
+    return write_table(model.effect_rows(), "joint_effects", out_dir)
+
+
 def _rmse_row(spark, data_dir, n_effects: int, lam: float, method: str) -> DataFrame:
     ws = workspace(spark, data_dir)
     model = ws.bias_model(n_effects, [lam])

@@ -7,8 +7,10 @@ DataFrame; ``*_SQL`` constants state the same results in plain SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstat.functions.columns import valid_rating_filter
+from reelstat.functions.student import t_quantile
 from reelstat.operators import explore
 from reelstat.plans.sql import ENRICHED_CTE, VALID_CTE
 from reelstat.plans.workspace import workspace
@@ -159,6 +161,23 @@ MEAN_BY_RELEASE_YEAR_SQL = _trend_sql("release_year")
 MEAN_BY_YEARS_SINCE_RELEASE_SQL = _trend_sql("years_since_release")
 
 
+def trend_bands(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Both trend lines with their confidence bands: trend, x, mean_rating, fit, lower, upper.
+
+    The half-width is Student's t quantile, with two degrees of freedom less
+    than the trend has points, times the line's standard error.
+    """
+    out = None
+    for trend, plan in (("release_year", mean_by_release_year), ("years_since_release", mean_by_years_since_release)):
+        points = plan(spark, data_dir).where(F.col(trend).isNotNull())
+        m = points.count()
+        reach = F.col("se_fit") * (t_quantile((1 + confidence) / 2, m - 2) if m > 2 else None)
+        band = points.select(F.lit(trend).alias("trend"), F.col(trend).alias("x"), "mean_rating", "fit",
+                             (F.col("fit") - reach).cast("double").alias("lower"), (F.col("fit") + reach).cast("double").alias("upper"))
+        out = band if out is None else out.union(band)
+    return out
+
+
 def rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact minimum, quartiles and maximum of the valid ratings."""
     return explore.exact_quantiles(workspace(spark, data_dir).valid(), "rating")
