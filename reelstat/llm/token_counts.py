@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.bpe import read_spec, shared_encoder
+from reelstat.llm.tables import stored
 
 SPAN = 4096  # lengths whose running sums are made in one task
 
@@ -41,10 +42,10 @@ def context_totals(lengths: DataFrame) -> DataFrame:
     Documents meet in a histogram by length. Suffix sums over it are made in
     spans of lengths and then over the few spans.
     """
-    histogram = (lengths.groupBy(F.col("n_tokens").alias("context_limit"))
+    histogram = stored(lengths.groupBy(F.col("n_tokens").alias("context_limit"))
                  .agg(F.count("*").alias("documents"))
                  .withColumn("tokens", F.col("context_limit") * F.col("documents"))
-                 .withColumn("span", F.floor(F.col("context_limit") / SPAN)))
+                 .withColumn("span", F.floor(F.col("context_limit") / SPAN)), "length_histogram")
     longer = Window.partitionBy("span").orderBy("context_limit").rowsBetween(1, Window.unboundedFollowing)
     later = Window.orderBy("span").rowsBetween(1, Window.unboundedFollowing)
     whole = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
