@@ -40,7 +40,8 @@ def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     the number of its rows in each sorted partition. Equal rows may lie in any
     order, so a number of their own spreads them over partitions.
     """
-    ordered = stored(leaves.withColumn("row", F.monotonically_increasing_id()).orderBy("tree", *order, "digest", "row").drop("row")
+    digests = stored(leaves.withColumn("row", F.monotonically_increasing_id()), "digests")  # sorting reads its input twice
+    ordered = stored(digests.orderBy("tree", *order, "digest", "row").drop("row")
                      .withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.shiftright("place", 33)), "leaves")
     earlier = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (ordered.groupBy("tree", "part").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
