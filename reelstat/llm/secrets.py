@@ -9,6 +9,7 @@ it is DataFrame functions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,10 +70,9 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
 
 
 def _could_match(text: Column, rule: Rule) -> Column:
-    """A cheap test that no text with a finding fails."""
-    needed = {"assign": r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]", "access": "AKIA[A-Z0-9]{16}",
-              "hex": "[0-9a-f]{24}"}.get(rule.kind, rule.pattern)
-    return text.rlike(needed)
+    """A cheap test that no text with a finding fails: for a run of one class of characters, that the run is long enough."""
+    run = re.fullmatch(r"(\[[^\]]+\])\+", rule.pattern)
+    return text.rlike(f"{run[1]}{{{rule.least}}}" if run else rule.pattern)
 
 
 def scan_contents(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:

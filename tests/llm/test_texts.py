@@ -1,15 +1,17 @@
 """Text operators against the library they match, brute force or held-out rows. All texts are made up."""
 
+import dataclasses
 import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, page_text, quality, secrets, simhash, token_counts
+from reelstat.llm import bpe, page_text, quality, queries, secrets, simhash, token_counts
 
 ODD_TEXTS = ["", None, "<|endoftext|>a b<|startoftext|> c", "İstanbul ΣΑΣ Ÿé a b c \x1c x\x85y 漢字 😀👍🏽 ２３ ½ it's We'LL 'S",
              "\r\n\t  x", "a" * 5000, "ﬁ ﬂ K Å 각", "̈a ́", "<|endof text|>", "Ɓ Ɩ " + "word" * 99 + "'re 12345 ___"]
@@ -51,6 +53,17 @@ def test_context_totals(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_tokens) for r in counted) == [(0, 2), (1, 0)]
 
 
+def test_token_totals_of_a_table(spark, small_dir):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(word_file())
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("text").collect()
+    lengths = [len(library.encode(r.text or "", add_special_tokens=False).ids) for r in docs]
+    got = queries.token_totals(spark, small_dir).collect()
+    assert {r.context_limit: r.documents for r in got} == Counter(lengths)
+    for r in got:
+        assert r.truncated_tokens == sum(min(n, r.context_limit) for n in lengths) and r.total_tokens == sum(lengths)
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7])
 def test_near_pairs(radius):
     pick = np.random.default_rng(0)
@@ -107,6 +120,13 @@ def test_secrets_and_ledger(spark, tmp_path):
     assert sorted((len(r.rules), r["count"]) for r in scans) == [(1, 6), (3, 6)]
 
 
+def test_new_version_of_a_rule_is_scanned_by_its_own_length(spark, tmp_path):
+    ledger, docs = str(tmp_path / "ledger"), texts(spark, ["id 0123456789abcdef01 end"])  # invented
+    assert [r.findings for r in secrets.find_secrets(docs, ledger, (secrets.HEX,)).collect()] == [[]]
+    found = secrets.find_secrets(docs, ledger, (dataclasses.replace(secrets.HEX, least=16, version=2),)).collect()
+    assert [[(f.start, f.end) for f in r.findings] for r in found] == [[(3, 21)]]
+
+
 def test_page_text():
     tree = page_text.train_on_examples()
     page = """<html><head><title>T</title><script>var a="<p>";</script></head><body><nav><a href=/>Home</a></nav>
