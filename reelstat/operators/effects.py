@@ -116,14 +116,15 @@ def fit_effects(train: DataFrame, lambdas=(0.0,), n_effects: int = 4,
     # code is the same for every model of the same shape and compiles once
     movie = (train.groupBy("movie_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - m).alias("_s"))
-             .select("movie_id", "n", *_shrunk(["_s"] * L, lambdas), m.alias("_mu")))
+             .select("movie_id", "n", "_s", *_shrunk(["_s"] * L, lambdas), m.alias("_mu")))
     model.tables["movie"] = _persisted(movie)
     if n_effects == 1:
         return model
 
-    bi = [F.col(f"bi{j}") for j in range(L)]
+    # Rows carry the movie's sum and count, from which its effect follows for every penalty.
+    bi = [F.col("_ms") / (F.col("_mn") + F.lit(lam)) for lam in lambdas]
     mu_col = F.col("_mu")
-    t1 = train.join(_renamed(model.tables["movie"], "movie_id", "bi", L, extra=["_mu"]), "movie_id")
+    t1 = train.join(model.tables["movie"].select("movie_id", F.col("_s").alias("_ms"), F.col("n").alias("_mn"), "_mu"), "movie_id")
     user = (t1.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  *[F.sum(F.col("rating") - mu_col - bi[j]).alias(f"_s{j}") for j in range(L)])

@@ -29,9 +29,9 @@ REG_FOUR = "Regularized Movie + User + Time + Genre Model"
 MOVIE_LAMBDA = 4.0
 
 
-def fit_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
-    """Long table of mu and the movie, user, time and genre effects (one lambda)."""
-    return workspace(spark, data_dir).bias_model(4, [lam]).effect_rows(0)
+def fit_effects(spark: SparkSession, data_dir: str, lam: float = 0.0, out_dir: str | None = None) -> DataFrame:
+    """Long table of mu and the movie, user, time and genre effects (one lambda), written as ``effects``."""
+    return write_table(workspace(spark, data_dir).bias_model(4, [lam]).effect_rows(0), "effects", out_dir)
 
 
 FIT_EFFECTS_SQL = f"""
@@ -132,10 +132,11 @@ def lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace(spark, data_dir).lambda_grid()
 
 
-def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit on all work rows with the best lambda; error on the validation set."""
+def final_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit on all work rows with the best lambda; error on the validation set. The effects are written as ``final_effects``."""
     ws = workspace(spark, data_dir)
     model = ws.final_model()
+    write_table(model.effect_rows(0), "final_effects", out_dir)
     validation = ws.holdout_rows().where(F.col("part") == "validation")
     return (effects.score(model, validation)
             .select(F.lit(REG_FOUR).alias("method"), "lambda", "rmse",
@@ -323,16 +324,16 @@ MOVIE_EFFECT_EXTREMES_SQL = _extremes_sql(0.0)
 REGULARIZED_MOVIE_EXTREMES_SQL = _extremes_sql(MOVIE_LAMBDA)
 
 
-def score_requests_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_bias(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predicted rating for every score request from the final bias model.
 
     Effects are looked up by the request's movie, user, time gap (UTC year
     of the request minus the release year) and the movie's genres; a missing
-    effect counts 0 and sets ``fallback``.
+    effect counts 0 and sets ``fallback``. Written as table ``bias_predictions``.
     """
     ws = workspace(spark, data_dir)
     model = ws.final_model()
-    return requests_with_bias(model, ws.table("score_requests"), ws.movies)
+    return write_table(requests_with_bias(model, ws.table("score_requests"), ws.movies), "bias_predictions", out_dir)
 
 
 def requests_with_bias(model: effects.EffectModel, requests: DataFrame,

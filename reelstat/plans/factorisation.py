@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelstat.operators import effects, factorise, splits
 from reelstat.plans import bias
 from reelstat.plans.workspace import workspace
+from reelstat.sources.tables import write_table
 
 MF_USER = "Matrix Factorization - User Split"
 MF_USER_FINAL = "Final Validation - Matrix Factorization - User Split"
@@ -105,10 +106,12 @@ def mf_rating_split_eval(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("n").alias("n_test"))
 
 
-def mf_final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-tuned factorisation fitted on the work set, scored on validation."""
+def mf_final_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Re-tuned factorisation fitted on the work set, scored on validation. Its vectors are written as ``user_factors`` and ``movie_factors``."""
     ws = workspace(spark, data_dir)
     _, model = _tuned(spark, data_dir, "work")
+    write_table(model.user_factors(), "user_factors", out_dir)
+    write_table(model.movie_factors(), "movie_factors", out_dir)
     validation = ws.holdout_rows().where(F.col("part") == "validation")
     r = factorise.rmse_of(factorise.predict_mf(model, validation))
     return r.select(F.lit(MF_RATING_FINAL).alias("method"), F.lit(model.rank).alias("rank"),
@@ -147,8 +150,8 @@ def residual_factor_model(spark: SparkSession, data_dir: str, rank: int = 10,
     return r.select(F.lit(MF_RESIDUAL).alias("method"), "rmse", F.col("n").alias("n_test"))
 
 
-def score_requests_mf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factorisation prediction where both ids have vectors, else the bias model's."""
+def score_requests_mf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Factorisation prediction where both ids have vectors, else the bias model's; written as table ``predictions``."""
     ws = workspace(spark, data_dir)
     _, model = _tuned(spark, data_dir, "work")
     req = ws.table("score_requests")
@@ -157,6 +160,6 @@ def score_requests_mf(spark: SparkSession, data_dir: str) -> DataFrame:
     fallback = bias.score_requests_bias(spark, data_dir).select(
         "request_id", F.col("prediction").alias("_bias"))
     j = mf.join(fallback, "request_id")
-    return j.select("request_id",
-                    F.when(F.col("has_vectors"), F.col("_mf")).otherwise(F.col("_bias")).alias("prediction"),
-                    F.when(F.col("has_vectors"), F.lit("mf")).otherwise(F.lit("bias")).alias("source"))
+    prediction = F.when(F.col("has_vectors"), F.col("_mf")).otherwise(F.col("_bias"))
+    return write_table(j.select("request_id", prediction.alias("prediction"),
+                                F.when(F.col("has_vectors"), F.lit("mf")).otherwise(F.lit("bias")).alias("source")), "predictions", out_dir)

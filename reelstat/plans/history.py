@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.operators import cleaning, enrich
 from reelstat.plans.sql import ENRICHED_CTE, STARS_SQL, VALID_CTE
 from reelstat.plans.workspace import workspace
+from reelstat.sources.tables import write_table
 
 
-def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid star values only, one current rating per (user_id, movie_id)."""
-    return workspace(spark, data_dir).valid()
+def clean_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid star values only, one current rating per (user_id, movie_id).
+
+    With ``out_dir`` the table is written there as ``clean_ratings``, and the
+    dropped rows with their reasons as ``ratings_quarantine``.
+    """
+    valid = workspace(spark, data_dir).valid()
+    if out_dir is None:
+        return valid
+    write_table(ratings_quarantine(spark, data_dir), "ratings_quarantine", out_dir)
+    return write_table(valid, "clean_ratings", out_dir)
 
 
 CLEAN_RATINGS_SQL = f"WITH {VALID_CTE} SELECT * FROM valid"

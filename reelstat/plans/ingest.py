@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstat.operators import lines
 from reelstat.plans.sql import STARS_SQL
 from reelstat.plans.workspace import workspace
+from reelstat.sources.tables import write_table
 
 
 def _parsed_rating_lines(spark, data_dir) -> DataFrame:
@@ -16,9 +17,14 @@ def _parsed_rating_lines(spark, data_dir) -> DataFrame:
                      lambda: lines.parse_rating_lines(ws.table("rating_lines")))
 
 
-def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rating lines as typed events, redeliveries counted once."""
-    return lines.accepted_events(_parsed_rating_lines(spark, data_dir))
+def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted rating lines as typed events, redeliveries counted once.
+
+    Written as table ``rating_events``, the rejected lines as ``rating_line_rejects``.
+    """
+    parsed = _parsed_rating_lines(spark, data_dir)
+    write_table(lines.rejected_lines(parsed), "rating_line_rejects", out_dir)
+    return write_table(lines.accepted_events(parsed), "rating_events", out_dir)
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +32,15 @@ def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.rejected_lines(_parsed_rating_lines(spark, data_dir))
 
 
-def merge_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating history with accepted lines upserted: one row per pair."""
-    ws = workspace(spark, data_dir)
-    return lines.merge_ratings(ws.ratings, ingest_rating_lines(spark, data_dir))
+def merge_new_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rating history with accepted lines upserted: one row per pair.
+
+    Written as the next state of table ``ratings``. The present one stays as it
+    is, so a run that stopped is repeated, and merging the same lines again
+    changes nothing.
+    """
+    events = lines.accepted_events(_parsed_rating_lines(spark, data_dir))
+    return write_table(lines.merge_ratings(workspace(spark, data_dir).ratings, events), "ratings", out_dir)
 
 
 def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +55,9 @@ def movie_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(~F.col("accepted")).select("line_id", "file_name", "line")
 
 
-def merge_movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue after applying the deltas, with a changed flag."""
-    ws = workspace(spark, data_dir)
-    return lines.merge_catalogue(ws.movies, parse_movie_lines(spark, data_dir))
+def merge_movie_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current catalogue after applying the deltas, with a changed flag; written as the next state of table ``movies``."""
+    return write_table(lines.merge_catalogue(workspace(spark, data_dir).movies, parse_movie_lines(spark, data_dir)), "movies", out_dir)
 
 
 # Shared SQL: rating lines parsed and classified.
