@@ -24,12 +24,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 NO_PAIR = np.int64(2**62)
 CELLS = 1 << 18          # leaves of the trees that are merged side by side
 KNOWN_WORDS = 600_000    # remembered pieces of text per Python worker
 SIMPLE = re.compile("[\\x00-\u012f\u0131-\u017f]*")  # characters that no Unicode normalisation joins or changes
 BATCH_CHARS = 2_000_000  # text that is cut into pieces at once
+DECODED_ROWS = 64        # documents whose tokens are decoded at once
 
 
 class PairMerger:
@@ -242,6 +244,28 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, token_ids array<int>")
 
 
+def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encoded`` with ``text``, the decoded text of its column ``token_ids``.
+
+    No tokens give an empty text, and null gives null. Other columns stay as
+    they are, but an earlier column ``text`` is replaced. An id that the
+    vocabulary lacks is an error.
+    """
+    spec = encoded.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
+    kept = encoded.drop("text")
+    at = kept.columns.index("token_ids")
+
+    def run(batches):
+        decode = shared_encoder(spec.value).decode
+        for batch in batches:
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                texts = [None if ids is None else decode(ids) for ids in part.column(at).to_pylist()]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("text", StringType())]))
+
+
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every whole text, decode it again and return digests of both.
 

@@ -83,21 +83,22 @@ def schedule(targets: DataFrame, slot_words: int) -> DataFrame:
     return kept.union(missing)
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0,
-                slot_words: int = 512, seed: int = 17) -> DataFrame:
-    """One row per row of ``docs``: doc_id, source, size, source_size, target, taken.
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    """Number, size and place in the shuffled order of every row."""
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _shuffle(seed).alias("shuffle"),
+                              F.monotonically_increasing_id().alias("row")), "sizes")
 
-    ``taken`` counts the words that the mix takes from the document, repeats
-    included: at most ``ceil(most)`` times its size. Each source's sum is its
-    target, rounded. A null text has size 0, a null source is a source of its
-    own, and documents without words are never taken. The same rows give the
-    same result, in whatever order they come.
+
+def _shuffle(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def fill_slots(sizes: DataFrame, targets: DataFrame, most: float, slot_words: int) -> DataFrame:
+    """What every slot of the schedule holds: slot, row, round, first, words.
+
+    A slot takes ``words`` words of the document ``row`` from word ``first``
+    on. ``round`` counts how often the source's text has started over before.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffle"),
-                               F.monotonically_increasing_id().alias("row")), "sizes")
-    targets = stored(source_targets(sizes, weights, share, most), "targets")
-    blocks = schedule(targets, slot_words)
     sized = sizes.where("size > 0").withColumn("span", F.pmod(F.col("shuffle"), F.lit(SPANS)))
     placed = running_total(sized, ["source"], "span", ["shuffle", "doc_id", "size", "row"], "size", "start")
     about = targets.select(F.col("source").alias("name"), "source_size", F.round("target").cast("long").alias("words"))
@@ -105,14 +106,53 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     # Where the document lies in its source's text, each time that text comes round, and the blocks it touches.
     stretches = (placed.join(about, F.col("source").eqNullSafe(F.col("name")))
                  .select("row", "source", "words", "size", "start", "source_size", F.explode(rounds).alias("round"))
-                 .select("row", "source", "words", (F.col("start") + F.col("round") * F.col("source_size")).alias("from"), "size")
+                 .select("row", "source", "round", "words", (F.col("start") + F.col("round") * F.col("source_size")).alias("from"), "size")
                  .withColumn("to", F.least(F.col("from") + F.col("size"), "words")).where("from < to")
-                 .select("row", "source", "from", "to", F.explode(F.sequence(
+                 .select("row", "source", "round", "from", "to", F.explode(F.sequence(
                      F.floor(F.col("from") / slot_words), F.floor((F.col("to") - 1) / slot_words))).alias("turn")))
-    blocks = blocks.select(F.col("source").alias("name"), F.col("turn").alias("block"))
-    taken = (stretches.join(blocks, F.col("source").eqNullSafe(F.col("name")) & (F.col("turn") == F.col("block")))
-             .groupBy("row").agg(F.sum(F.least("to", (F.col("turn") + 1) * slot_words)
-                                       - F.greatest("from", F.col("turn") * slot_words)).alias("taken")))
+    blocks = schedule(targets, slot_words).select("slot", F.col("source").alias("name"), F.col("turn").alias("block"))
+    begin = F.greatest("from", F.col("turn") * slot_words)
+    return (stretches.join(blocks, F.col("source").eqNullSafe(F.col("name")) & (F.col("turn") == F.col("block")))
+            .select("slot", "row", "round", (begin - F.col("from")).alias("first"),
+                    (F.least("to", (F.col("turn") + 1) * slot_words) - begin).alias("words")))
+
+
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0,
+                slot_words: int = 512, seed: int = 17) -> DataFrame:
+    """One row per row of ``docs``: doc_id, source, size, source_size, target, taken.
+
+    ``taken`` counts the words that the mix takes from the document, repeats
+    included: at most ``ceil(most)`` times its size. Each source's sum is its
+    target, rounded. A null text has size 0, a null source is a source of its
+    own, and documents without words are never taken. The same rows give the
+    same result, in whatever order they come. Other columns are not read.
+    """
+    sizes = _sizes(docs, seed)
+    targets = stored(source_targets(sizes, weights, share, most), "targets")
+    taken = fill_slots(sizes, targets, most, slot_words).groupBy("row").agg(F.sum("words").alias("taken"))
     facts = targets.select(F.col("source").alias("name"), "source_size", "target")
     return (sizes.join(taken, "row", "left").join(facts, F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0,
+                    slot_words: int = 512, seed: int = 17) -> DataFrame:
+    """The rows of ``docs`` as the mix has them: repeated or left out, in the order of the schedule.
+
+    Documents stay whole. Each time the mix takes half of a document's words or
+    more, the document comes once, at the first slot that holds part of it. So
+    every long stretch of the result is close to the weights. Rows that repeat
+    a doc_id and its text come equally often. All columns are kept, whatever
+    their names, and documents without words are left out.
+    """
+    sizes = _sizes(docs, seed)
+    targets = stored(source_targets(sizes, weights, share, most), "targets")
+    last = F.lit(1 << 62)  # slots that the schedule adds at its end have no number
+    turns = (fill_slots(sizes, targets, most, slot_words).groupBy("row", "round")
+             .agg(F.sum("words").alias("words"), F.min(F.coalesce("slot", last)).alias("slot"))
+             .join(sizes, "row").where(F.col("words") * 2 >= F.col("size"))
+             .groupBy("doc_id", "shuffle", "round").agg(F.min("slot").alias("slot")))
+    texts = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("document"),
+                        F.col("doc_id").alias("name"), _shuffle(seed).alias("content"))
+    return (texts.join(turns, (F.col("content") == F.col("shuffle")) & F.col("name").eqNullSafe(F.col("doc_id")))
+            .orderBy("slot", "shuffle").select("document.*"))

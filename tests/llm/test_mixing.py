@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reelstat.llm.mixing import mix_sources
+from reelstat.llm.mixing import mix_sources, mixed_documents
 
 
 def resharing(sizes, weights, share, most):
@@ -51,3 +51,26 @@ def test_empty(spark):
     assert mix_sources(docs, [3, 1, 2]).collect() == []
     blank = spark.createDataFrame([(1, " ", "a"), (2, None, None)], "doc_id long, text string, source string")
     assert {(r.doc_id, r.taken) for r in mix_sources(blank, [3, 1, 2]).collect()} == {(1, 0), (2, 0)}
+
+
+def test_stretches_of_the_mix_are_near_the_weights(spark):
+    pick = random.Random(4)
+    rows = [(i, "w " * pick.randrange(1, 60), "abbbbc"[i % 6], i, i) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot long, shuffle long")
+    taken = {r.source: r.target for r in mix_sources(docs, [3, 1, 2], slot_words=64).collect()}
+    mixed = mixed_documents(docs, [3, 1, 2], slot_words=64)
+    assert mixed.columns == docs.columns
+    got = mixed.collect()
+    assert all(r.slot == r.shuffle == r.doc_id for r in got)
+    for part in (got[i:i + len(got) // 10] for i in range(0, len(got) - len(got) // 10, len(got) // 10)):
+        words = {s: sum(len(r.text.split()) for r in part if r.source == s) for s in taken}
+        for s in taken:
+            assert abs(words[s] / sum(words.values()) - taken[s] / sum(taken.values())) < 0.05
+
+
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i} " * 20, "a") for i in range(200)] + [(1, None, "a"), (2, "", "b")],
+                                 "doc_id long, text string, source string")
+    got = mixed_documents(docs, [1], slot_words=16).collect()
+    assert 290 <= len(got) <= 310 and len({r.text for r in got}) == 200
+    assert mixed_documents(docs.limit(0), [1]).collect() == []

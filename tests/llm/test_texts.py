@@ -31,6 +31,8 @@ def test_encoding_equals_the_library(spark):
     ranges = [(32, 127), (0xa0, 0x600), (0x1e00, 0x2fff), (0x3000, 0xd7ff), (0x1f300, 0x1faff), (32, 33), (39, 40)]
     values = ODD_TEXTS + ["".join(chr(pick.randrange(*pick.choice(ranges))) for _ in range(pick.randrange(60))) for _ in range(3000)]
     encoded = {r.doc_id: r for r in bpe.encode_documents(texts(spark, values), word_file()).collect()}
+    decoded_texts = {r.doc_id: r.text for r in bpe.decode_documents(
+        bpe.encode_documents(texts(spark, values), word_file()), word_file()).collect()}
     digests = {r.doc_id: r for r in bpe.round_trip_digests(texts(spark, values), word_file()).collect()}
     for i, text in enumerate(values):
         ids = library.encode(text or "", add_special_tokens=False).ids
@@ -38,6 +40,16 @@ def test_encoding_equals_the_library(spark):
         assert digests[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         decoded = library.decode(ids, skip_special_tokens=False)
         assert digests[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+        assert decoded_texts[i] == decoded
+
+
+def test_decoding_keeps_other_columns(spark):
+    encoded = spark.createDataFrame([(1, "old", [], "x"), (2, "old", None, None)],
+                                    "doc_id long, text string, token_ids array<int>, note string")
+    got = bpe.decode_documents(encoded, word_file())
+    assert got.columns == ["doc_id", "token_ids", "note", "text"]
+    assert sorted(map(tuple, got.collect())) == [(1, [], "x", ""), (2, None, None, None)]
+    assert bpe.decode_documents(encoded.limit(0), word_file()).collect() == []
 
 
 def test_context_totals(spark, monkeypatch):
