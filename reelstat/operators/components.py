@@ -45,7 +45,7 @@ class Components:
 
 
 def _as_table(rows: DataFrame, key: str, ids: np.ndarray, columns: np.ndarray) -> DataFrame:
-    return rows.sparkSession.createDataFrame(pd.DataFrame({key: ids, "s": list(np.ascontiguousarray(columns))}), f"{key} long, s array<double>")
+    return rows.sparkSession.createDataFrame(pd.DataFrame({key: ids, "s": columns.tolist()}), f"{key} long, s array<double>")
 
 
 def _per_key(rows: DataFrame, by: str, factors: DataFrame, on: str, value: str, width: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from reelstat.operators.components import leading_components
 from reelstat.plans import structure
 
 
@@ -27,3 +28,14 @@ def test_panel_components(spark, small_dir):
     labelled = structure.pca_outlier_movies(spark, small_dir).toPandas()
     far = (loadings[1].abs() > 0.01) | (loadings[2] < -0.075) | (loadings[2] > 0.01)
     assert sorted(labelled.movie_id) == sorted(loadings.index[far])
+
+
+def test_components_without_arrow(spark):
+    rows = spark.createDataFrame([(u, m, float((u * m) % 5 - 2)) for u in range(6) for m in range(4)], "user_id long, movie_id long, residual double")
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        found = leading_components(rows, 2)
+        assert found.scores(rows).count() == 12 and found.loadings(spark).count() == 8
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
