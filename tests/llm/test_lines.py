@@ -2,7 +2,9 @@
 
 import random
 
-from reelstat.llm.line_dedup import drop_repeated_lines
+from pyspark.sql import functions as F
+
+from reelstat.llm.line_dedup import _parities, _rare_pairs, drop_repeated_lines
 
 
 def near(a, b):
@@ -88,3 +90,24 @@ def test_columns_of_any_name_are_kept(spark):
     got = drop_repeated_lines(docs)
     assert got.columns == [*docs.columns, "dropped_lines"]
     assert sorted(map(tuple, got.collect())) == [(1, "a b\nc", 5, 6, 7, 8, 9, 0), (2, "", 5, 6, 7, 8, 9, 1)]
+
+
+def test_every_line_counts_for_the_order_of_pairs(spark):
+    rows = [(i, f"x{i} y{i} a b p{i} q{i}") for i in range(40)]
+    lines = (spark.createDataFrame(rows, "id long, content string").withColumn("words", F.split("content", " "))
+             .withColumn("n", F.size("words")).where(F.crc32("content") % 8 != 0))
+    common = lines.select(F.shiftrightunsigned(F.xxhash64(F.lit("a"), F.lit("b")), 24)).first()[0]
+    assert _rare_pairs(lines).where(F.col("key") == common).count() == 0
+
+
+def test_an_edit_changes_two_parities_at_most(spark):
+    pick = random.Random(3)
+    rows = []
+    for _ in range(300):
+        words = [str(pick.randrange(300)) for _ in range(pick.randrange(5, 30))]
+        other, k, what = list(words), pick.randrange(len(words)), pick.randrange(3)
+        other[k:k + (what > 0)] = [str(pick.randrange(300))] if what < 2 else []
+        rows.append((words, other))
+    both = spark.createDataFrame(rows, "words array<string>, other array<string>").withColumn("a", _parities())
+    both = both.drop("words").withColumnRenamed("other", "words").withColumn("b", _parities())
+    assert both.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) > 2).count() == 0
