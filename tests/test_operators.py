@@ -247,3 +247,13 @@ def test_cross_validated_penalties_equal_fold_by_fold_fits(spark):
             per_fold.append(effects.score(effects.fit_effects(fit_rows, [lam], 4), seen, ("time", "genre")).first().rmse)
         assert math.isclose(cv, sum(per_fold) / 3, rel_tol=1e-9)
         assert skipped == want_skipped
+
+
+def test_sums_per_penalty_are_not_shuffled_by_user(spark):
+    rows = [(u, m, float((u + m) % 5 + 1), u % 3, f"g{m % 2}") for u in range(20) for m in range(6)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, years_since_release int, genres string")
+    model = effects.fit_effects(train, effects.LAMBDA_GRID, 2)
+    plan = model.tables["user"]._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [b for a, b in zip(plan, plan[1:]) if "Exchange hashpartitioning(user_id" in a]
+    assert below and not any("Aggregate" in b for b in below)
+    model.unpersist()
