@@ -92,6 +92,16 @@ def test_holdout_guard_returns_unseen_rows(spark):
     assert dropped.count() <= len(rows)
 
 
+def test_splits_keep_no_copy_of_the_rows(spark):
+    df = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), 1000 + u) for u in range(40) for m in range(15)], R)
+    for split, most in ((splits.holdout_split, 5), (splits.user_split, 40)):
+        held = []
+        assert split(df, held=held).count() == 600
+        assert held and all(h.count() <= most for h in held)
+        for h in held:
+            h.unpersist()
+
+
 def test_fold_balance(spark):
     df = spark.range(20000).select((F.col("id") % 997).alias("user_id"),
                                    (F.col("id") / 997).cast("long").alias("movie_id"))
@@ -257,3 +267,12 @@ def test_sums_per_penalty_are_not_shuffled_by_user(spark):
     below = [b for a, b in zip(plan, plan[1:]) if "Exchange hashpartitioning(user_id" in a]
     assert below and not any("Aggregate" in b for b in below)
     model.unpersist()
+
+
+def test_sums_for_one_penalty_are_made_before_the_shuffle(spark):
+    rows = [(u, m, float((u + m) % 5 + 1)) for u in range(20) for m in range(6)]
+    model = effects.fit_effects(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), [1.0], 2)
+    plan = model.tables["user"]._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [b for a, b in zip(plan, plan[1:]) if "Exchange hashpartitioning(user_id" in a]
+    assert below and all("Aggregate" in b for b in below)
+    model.unpersist()
