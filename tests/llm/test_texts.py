@@ -171,3 +171,10 @@ def test_quality_on_held_out_rows(spark):
     assert np.mean([scores[i].predicted == (i < 300) for i in range(1, 500, 3)]) > 0.97
     unknown = quality.score_quality(docs.limit(5), labels.limit(0), F.lit(True)).collect()
     assert {(r.score, r.predicted) for r in unknown} == {(0.5, 1)}
+
+
+def test_decoding_needs_the_names_of_tokens_alone(spark, tmp_path):
+    names = tmp_path / "names.json"
+    names.write_text('{"model": {"vocab": {"a": 0, "b": 1}}, "added_tokens": [{"id": 2, "content": "<end>"}]}')
+    encoded = spark.createDataFrame([(1, [0, 2, 1]), (2, []), (3, None)], "doc_id long, token_ids array<int>")
+    assert {r.doc_id: r.text for r in bpe.decode_documents(encoded, str(names)).collect()} == {1: "a <end> b", 2: "", 3: None}
