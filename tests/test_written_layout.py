@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelstat.operators import effects, enrich
+from reelstat.plans.workspace import workspace
 
 
 def _plan(df) -> str:
@@ -22,3 +23,13 @@ def test_ratings_stay_where_they_are_when_movies_are_joined(spark):
             assert joined.count() == 50
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sums_per_user_need_no_shuffle(spark, tmp_path):
+    rows = spark.range(200).select((F.col("id") % 20).alias("user_id"), F.col("id").alias("movie_id"),
+                                   F.lit(4.0).alias("rating"), F.lit(1_000_000_000).cast("long").alias("ts"))
+    rows.write.parquet(str(tmp_path / "ratings.parquet"))
+    valid = workspace(spark, str(tmp_path)).valid()
+    per_user = valid.groupBy("user_id").count()
+    assert "Exchange" not in _plan(per_user)
+    assert sorted(map(tuple, per_user.collect())) == [(u, 10) for u in range(20)]
