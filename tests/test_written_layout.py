@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reelstat.operators import effects, enrich
+from reelstat.operators import effects, enrich, residuals
 from reelstat.plans.workspace import workspace
 
 
@@ -33,3 +33,15 @@ def test_sums_per_user_need_no_shuffle(spark, tmp_path):
     per_user = valid.groupBy("user_id").count()
     assert "Exchange" not in _plan(per_user)
     assert sorted(map(tuple, per_user.collect())) == [(u, 10) for u in range(20)]
+
+
+def test_residuals_are_moved_by_user_alone(spark):
+    rows = spark.createDataFrame([(u, m, float(u + m)) for u in (1, 2) for m in (1, 2)], "user_id long, movie_id long, rating double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        centred = residuals.double_center(rows)
+        assert _plan(centred).split("== Initial Plan ==")[0].count("SortMergeJoin") == 1
+        assert [r["residual"] for r in centred.collect()] == [0.0] * 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
