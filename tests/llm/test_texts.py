@@ -2,6 +2,7 @@
 
 import dataclasses
 import hashlib
+import json
 import os
 import random
 import re
@@ -178,3 +179,12 @@ def test_decoding_needs_the_names_of_tokens_alone(spark, tmp_path):
     names.write_text('{"model": {"vocab": {"a": 0, "b": 1}}, "added_tokens": [{"id": 2, "content": "<end>"}]}')
     encoded = spark.createDataFrame([(1, [0, 2, 1]), (2, []), (3, None)], "doc_id long, token_ids array<int>")
     assert {r.doc_id: r.text for r in bpe.decode_documents(encoded, str(names)).collect()} == {1: "a <end> b", 2: "", 3: None}
+
+
+def test_decoding_starts_no_python_workers(spark):
+    encoded = spark.createDataFrame([(1, [5, 300]), (2, []), (3, None)], "doc_id long, token_ids array<int>")
+    found = bpe.decode_documents(encoded, word_file())
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+    names = bpe.token_names(json.loads(bpe.read_spec(word_file())))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: f"{names[5]} {names[300]}", 2: "", 3: None}
